@@ -23,7 +23,10 @@ WHITESPACE_CLASS = (
 # fraction (or a point and fraction alone), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-_TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same white space as a plain character set, for Spark's set-based trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +35,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_upper(c: Column | str) -> Column:

@@ -90,3 +90,12 @@ LEFT JOIN ({COURSE_COUNT_SQL}) c ON s.student_id = c.student_id
 LEFT JOIN ({POOLED_GRADE_STATS_SQL}) g ON s.student_id = g.student_id
 LEFT JOIN ({POOLED_ATTENDANCE_RATE_SQL}) a ON s.student_id = a.student_id
 """
+
+
+def numeric_input(features: DataFrame) -> DataFrame:
+    """student_id, the numeric measures as doubles with null as 0 (unscaled), and target."""
+    return features.select(
+        "student_id",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
+        "target",
+    )

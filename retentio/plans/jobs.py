@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import aggregates as A
 from retentio.operators import labels as L
+from retentio.operators import splits as S
+from retentio.operators.quantiles import approx_medians
 from retentio.plans import features as FT
+from retentio.plans.features import NUMERIC_FEATURES, numeric_input
+from retentio.plans.prepared import prepared_for
 from retentio.session import work_dir
+from retentio.sources.storage import first_rows, store_tables
 from retentio.sources.tables import RawTables
 
 
+FOLD_SEED = 4242
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables.read(spark, tables_dir)
 
@@ -84,3 +92,70 @@ def student_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def student_features_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.student_features_pooled(_tables(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Splits, encoding and stored tables
+# ---------------------------------------------------------------------------
+
+
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stratified seeded 80/20 split of the feature table; both parts are stored."""
+    return prepared_for(spark, tables_dir).split().select("student_id", "target", "split")
+
+
+def numeric_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric measures as doubles with missing values as 0, beside the label."""
+    return numeric_input(prepared_for(spark, tables_dir).features())
+
+
+def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded 80/20 split of the tuning input that ignores classes."""
+    df = numeric_input(prepared_for(spark, tables_dir).features())
+    keys = [c for c in df.columns if c != "target"]
+    return S.holdout_split(df, label_col=None, seed=42, key_cols=keys).select("student_id", "target", "split")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three stratified folds over the training part, with a seed other than the split's."""
+    train = prepared_for(spark, tables_dir).part("train").drop("split")
+    return S.stratified_folds(train, "target", 3, seed=FOLD_SEED).select("student_id", "target", "fold")
+
+
+def numeric_fit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepared_for(spark, tables_dir)
+    return p.encoder().numeric_stats(spark)
+
+
+def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    p = prepared_for(spark, tables_dir)
+    return p.encoder().category_table(spark)
+
+
+def encode_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prepared_for(spark, tables_dir).encoded(None).select("student_id", "split", "features")
+
+
+def median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-pass approximate training medians of the numeric features."""
+    train = prepared_for(spark, tables_dir).part("train")
+    meds = approx_medians(train, NUMERIC_FEATURES)
+    rows = [(c, float(v)) for c, v in meds.items() if v is not None]
+    return spark.createDataFrame(rows, "column_name string, median double")
+
+
+def table_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the feature table and both split parts as Parquet and read them back."""
+    p = prepared_for(spark, tables_dir)
+    out = out_dir or work_dir(spark, "table_roundtrip")
+    stored = store_tables(
+        spark,
+        {"features": p.features(), "train": p.part("train").drop("split"), "test": p.part("test").drop("split")},
+        out,
+    )
+    return stored["features"]
+
+
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The first n feature rows in stored order, as used for previews and a training slice."""
+    return first_rows(prepared_for(spark, tables_dir).features(), n)
