@@ -14,6 +14,8 @@ from retentio.operators import labels as L
 from retentio.operators import splits as S
 from retentio.operators.quantiles import approx_medians
 from retentio.plans import features as FT
+from retentio.plans import models as M
+from retentio.plans import tuning as TU
 from retentio.plans.features import NUMERIC_FEATURES, numeric_input
 from retentio.plans.prepared import prepared_for
 from retentio.session import work_dir
@@ -159,3 +161,68 @@ def table_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first n feature rows in stored order, as used for previews and a training slice."""
     return first_rows(prepared_for(spark, tables_dir).features(), n)
+
+
+# ---------------------------------------------------------------------------
+# Classifiers and model search
+# ---------------------------------------------------------------------------
+
+
+def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100-tree forest fitted on the training part; dropout probability for test rows."""
+    return M.random_forest(prepared_for(spark, tables_dir))
+
+
+def boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100 rounds of log-loss boosting (depth 6, rate 0.3); dropout probability for test rows."""
+    return M.boosted_trees(prepared_for(spark, tables_dir))
+
+
+def kernel_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian-kernel SVM (C = 1) through random Fourier features; margins for test rows."""
+    return M.kernel_svm(prepared_for(spark, tables_dir))
+
+
+def svm_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kernel SVM margins turned into probabilities by a curve fitted on out-of-fold margins."""
+    return M.svm_calibration(prepared_for(spark, tables_dir))
+
+
+def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """L2 logistic regression (C = 1); dropout probability for test rows."""
+    return M.logistic_regression(prepared_for(spark, tables_dir))
+
+
+def knn_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority vote of the 5 nearest training rows, searched exactly."""
+    return M.knn_classify(prepared_for(spark, tables_dir))
+
+
+def knn_classify_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Majority vote of 5 neighbours found by probing the nearest k-means cells."""
+    return M.knn_classify_approx(prepared_for(spark, tables_dir))
+
+
+def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropout-risk table for every student from the saved encoding and forest."""
+    return M.batch_predict(prepared_for(spark, tables_dir))
+
+
+def classifier_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout accuracy and macro metrics of six classifiers, written as one CSV file."""
+    return M.classifier_leaderboard(prepared_for(spark, tables_dir))
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions of each saved-and-reloaded classifier beside those of the original."""
+    return M.model_roundtrip(spark, prepared_for(spark, tables_dir), work_dir(spark, "model_roundtrip"))
+
+
+def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight forest settings cross-validated by macro F1 on the numeric features; best refitted."""
+    return TU.forest_grid_search(prepared_for(spark, tables_dir))
+
+
+def automl_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded search over encoding-plus-classifier pipelines; the best is refitted and saved."""
+    return TU.automl_search(prepared_for(spark, tables_dir))
