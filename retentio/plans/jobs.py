@@ -16,6 +16,7 @@ from retentio.operators.quantiles import approx_medians
 from retentio.plans import features as FT
 from retentio.plans import models as M
 from retentio.plans import tuning as TU
+from retentio.plans import unsupervised as U
 from retentio.plans.features import NUMERIC_FEATURES, numeric_input
 from retentio.plans.prepared import prepared_for
 from retentio.session import work_dir
@@ -226,3 +227,43 @@ def forest_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def automl_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded search over encoding-plus-classifier pipelines; the best is refitted and saved."""
     return TU.automl_search(prepared_for(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Clustering and anomalies
+# ---------------------------------------------------------------------------
+
+
+def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three k-means centres fitted on the training part; every row labelled with its distance."""
+    return U.kmeans(prepared_for(spark, tables_dir))
+
+
+def dbscan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density clusters (radius 0.5, five points) over all encoded rows; noise is -1."""
+    return U.dbscan(prepared_for(spark, tables_dir))
+
+
+def agglomerative_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ward clustering of all encoded rows into three clusters."""
+    return U.agglomerative_ward(prepared_for(spark, tables_dir))
+
+
+def gaussian_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three full-covariance Gaussian components fitted on the training part; every row assigned."""
+    return U.gaussian_mixture(prepared_for(spark, tables_dir))
+
+
+def isolation_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Isolation scores for every row; the most isolated tenth of training rows marks anomalies."""
+    return U.isolation_forest(prepared_for(spark, tables_dir))
+
+
+def cluster_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label count and test-part silhouette for five clustering and anomaly models; one CSV file."""
+    return U.cluster_leaderboard(prepared_for(spark, tables_dir))
+
+
+def exploratory_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pooled exploratory table encoded on all rows, clustered three ways, anomalies counted."""
+    return U.exploratory_clustering(FT.student_features_pooled(_tables(spark, tables_dir)))
