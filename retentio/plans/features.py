@@ -99,3 +99,9 @@ def numeric_input(features: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
         "target",
     )
+
+
+NUMERIC_MODEL_INPUT_SQL = f"""
+SELECT student_id, {", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in NUMERIC_FEATURES)}, target
+FROM ({STUDENT_FEATURES_SQL})
+"""

@@ -15,6 +15,7 @@ from retentio.operators import splits as S
 from retentio.operators.quantiles import approx_medians
 from retentio.plans import features as FT
 from retentio.plans import models as M
+from retentio.plans import policies as P
 from retentio.plans import tuning as TU
 from retentio.plans import unsupervised as U
 from retentio.plans.features import NUMERIC_FEATURES, numeric_input
@@ -267,3 +268,28 @@ def cluster_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exploratory_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pooled exploratory table encoded on all rows, clustered three ways, anomalies counted."""
     return U.exploratory_clustering(FT.student_features_pooled(_tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Intervention policies
+# ---------------------------------------------------------------------------
+
+
+def softmax_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Softmax intervention policy learned from match rewards, plain and ratio-clipped updates."""
+    return P.softmax_policy(prepared_for(spark, tables_dir))
+
+
+def action_value_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected match reward of each action per test student, acting greedily."""
+    return P.action_value_policy(prepared_for(spark, tables_dir))
+
+
+def continuous_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded real-valued intervention level maximizing the squared-error reward."""
+    return P.continuous_policy(prepared_for(spark, tables_dir))
+
+
+def policy_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and mean test reward of each learned policy; written as one CSV file."""
+    return P.policy_leaderboard(prepared_for(spark, tables_dir))
