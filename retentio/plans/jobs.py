@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import aggregates as A
 from retentio.operators import labels as L
+from retentio.operators import profile as PR
 from retentio.operators import splits as S
 from retentio.operators.quantiles import approx_medians
+from retentio.plans import end_to_end as E2E
 from retentio.plans import features as FT
 from retentio.plans import models as M
 from retentio.plans import policies as P
@@ -293,3 +295,21 @@ def continuous_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and mean test reward of each learned policy; written as one CSV file."""
     return P.policy_leaderboard(prepared_for(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Data quality and the whole job
+# ---------------------------------------------------------------------------
+
+
+def raw_quality_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows breaking each basic data rule per raw table, stored as a table."""
+    out = (out_dir or work_dir(spark, "raw_quality_profile")) + "/profile"
+    PR.raw_quality_profile(_tables(spark, tables_dir)).coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def retention_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tables to the three stored metric tables, resuming from stored steps; long-form metrics."""
+    p = prepared_for(spark, tables_dir)
+    return E2E.metrics_long(E2E.run(spark, tables_dir, p.root))
