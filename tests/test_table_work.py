@@ -4,6 +4,7 @@ import pytest
 
 from retentio.operators import aggregates as A
 from retentio.operators import labels as L
+from retentio.operators import profile as PR
 from retentio.plans import features as FT
 from retentio.sources.tables import RawTables
 from tests.oracle import assert_same, duck
@@ -39,6 +40,8 @@ CASES = [
     ),
     ("student_features", FT.student_features, FT.STUDENT_FEATURES_SQL),
     ("student_features_pooled", FT.student_features_pooled, FT.STUDENT_FEATURES_POOLED_SQL),
+    ("numeric_model_input", lambda t: FT.numeric_input(FT.student_features(t)), FT.NUMERIC_MODEL_INPUT_SQL),
+    ("raw_quality_profile", PR.raw_quality_profile, PR.RAW_QUALITY_PROFILE_SQL),
 ]
 
 
