@@ -81,17 +81,27 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
             ).first()
             means = [float(row[f"m{i}"]) for i in range(len(kept))]
             scales = [float(row[f"s{i}"]) if row[f"s{i}"] else 1.0 for i in range(len(kept))]
-        vocab = []
-        for c in categorical:
-            values = (
-                df.select(F.coalesce(F.col(c).cast("string"), F.lit(token)).alias("v"))
-                .distinct()
-                .limit(MAX_CATEGORIES + 1)
-                .collect()
-            )
-            if len(values) > MAX_CATEGORIES:
-                raise ValueError(f"column {c!r} has more than {MAX_CATEGORIES} categories")
-            vocab.append(sorted(r["v"] for r in values))
+        vocab = [[] for _ in categorical]
+        if categorical:
+            pairs = df.select(
+                F.explode(
+                    F.array(
+                        *[
+                            F.struct(F.lit(i).alias("i"), F.coalesce(F.col(c).cast("string"), F.lit(token)).alias("v"))
+                            for i, c in enumerate(categorical)
+                        ]
+                    )
+                ).alias("p")
+            ).select("p.i", "p.v")
+            values = pairs.distinct().limit(MAX_CATEGORIES * len(categorical) + 1).collect()
+            if len(values) > MAX_CATEGORIES * len(categorical):
+                raise ValueError(f"more than {MAX_CATEGORIES} categories in a column of {categorical}")
+            for r in values:
+                vocab[r["i"]].append(r["v"])
+            vocab = [sorted(v) for v in vocab]
+            for c, v in zip(categorical, vocab):
+                if len(v) > MAX_CATEGORIES:
+                    raise ValueError(f"column {c!r} has more than {MAX_CATEGORIES} categories")
         model = FeatureEncoderModel(
             numericCols=kept,
             medians=[float(medians[c]) for c in kept],

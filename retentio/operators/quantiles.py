@@ -2,85 +2,88 @@
 
 Spark's exact ``percentile``/``median`` aggregates keep every value of a group in
 one buffer, which for a whole-table median means one task holding the column.
-Here each pass is an ordinary aggregation: a 1,024-bin histogram over the
-current candidate range, per column and wanted rank. The bin holding the rank
-becomes the next range, until the range holds a single value or few enough
-values to gather (at most ``gather_limit``). Ranges shrink a thousandfold per
-pass, so a handful of passes suffice.
+Here each pass is an ordinary aggregation: a 1,024-bin histogram per column and
+wanted rank over the current candidate values. The bin holding the rank
+becomes the candidate set of the next pass, until it holds a single value or
+few enough values to gather (at most ``gather_limit``).
+
+A bin is ``floor((v - lo) / w)`` clamped to the bin range. That function never
+decreases as ``v`` grows, so every value in a lower bin is at most every value
+in a higher one, and counting the values in lower bins gives exact ranks. The
+candidate set of a pass is the conjunction of the bins chosen so far, evaluated
+with the very same expressions, so membership is consistent from pass to pass.
+Each pass narrows the value range about a thousandfold.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 1024
 
 
-def _edges(lo: float, hi: float, bins: int) -> list[float]:
-    w = (hi - lo) / bins
-    e = [lo + j * w for j in range(bins)] + [hi]
-    # Keep edges strictly increasing even when the range is tiny.
-    for j in range(1, len(e)):
-        if e[j] < e[j - 1]:
-            e[j] = e[j - 1]
-    return e
+def _value(c: str) -> Column:
+    v = F.col(c).cast("double")
+    return F.when(~F.isnan(v), v)
+
+
+def _bin(v: Column, lo: float, width: float) -> Column:
+    return F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(BINS - 1)).cast("int")
+
+
+def column_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[int, float | None, float | None]]:
+    """(count, min, max) of the non-null, non-NaN values of each column, in one pass."""
+    row = df.agg(
+        *[F.count(_value(c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.min(_value(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
+        *[F.max(_value(c)).alias(f"hi{i}") for i, c in enumerate(cols)],
+    ).first()
+    return {c: (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
 
 
-def exact_ranks(df: DataFrame, targets: dict[str, list[int]], gather_limit: int = 100_000) -> dict[tuple[str, int], float]:
+def exact_ranks(
+    df: DataFrame,
+    targets: dict[str, list[int]],
+    gather_limit: int = 100_000,
+    stats: dict[str, tuple[int, float | None, float | None]] | None = None,
+) -> dict[tuple[str, int], float]:
     """Value of each 0-based rank among the non-null, non-NaN values of each column.
 
     ``targets`` maps a column to the ranks wanted; ranks must be below the
     column's count of values. Returns ``{(column, rank): value}``.
     """
-    # State per target: current range [lo, hi] (hi inclusive only while 'closed'),
-    # and how many values lie below the range.
-    state = {}
-    stats = df.agg(
-        *[
-            F.min(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(f"min_{i}")
-            for i, c in enumerate(targets)
-        ],
-        *[
-            F.max(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(f"max_{i}")
-            for i, c in enumerate(targets)
-        ],
-    ).first()
-    for i, (c, ranks) in enumerate(targets.items()):
-        for r in ranks:
-            state[(c, r)] = {"lo": stats[f"min_{i}"], "hi": stats[f"max_{i}"], "closed": True, "below": 0}
+    stats = stats or column_stats(df, list(targets))
+    # Per target: chosen (lo, width, bin) levels, next (lo, width), values below the candidates.
+    state: dict[tuple[str, int], dict] = {}
     result: dict[tuple[str, int], float] = {}
-    active = list(state)
-    while active:
-        still = []
+    for c, ranks in targets.items():
+        n, lo, hi = stats[c]
+        for r in ranks:
+            if not 0 <= r < (n or 0):
+                raise ValueError(f"rank {r} out of range for column {c!r}")
+            if lo == hi:
+                result[(c, r)] = lo
+            else:
+                state[(c, r)] = {"chain": [], "lo": lo, "width": (hi - lo) / BINS, "below": 0}
+
+    def member(c: str, chain) -> Column:
+        v = _value(c)
+        cond = v.isNotNull()
+        for lo, width, b in chain:
+            cond = cond & (_bin(v, lo, width) == F.lit(b))
+        return cond
+
+    while state:
+        active = list(state.items())
         exprs = []
-        edges_of = {}
-        for t_id, t in enumerate(active):
-            st = state[t]
-            if st["lo"] is None:
-                raise ValueError(f"column {t[0]!r} has no values")
-            if st["lo"] == st["hi"]:
-                result[t] = st["lo"]
-                continue
-            still.append((t_id, t))
-            v = F.col(t[0]).cast("double")
-            upper_ok = (v <= st["hi"]) if st["closed"] else (v < st["hi"])
-            in_range = (v >= st["lo"]) & upper_ok & ~F.isnan(v)
-            e = _edges(st["lo"], st["hi"], BINS)
-            edges_of[t] = e
-            w = (st["hi"] - st["lo"]) / BINS
-            approx = F.least(F.greatest(F.floor((v - st["lo"]) / w), F.lit(0)), F.lit(BINS - 1)).cast("int")
-            edge_arr = F.array(*[F.lit(x) for x in e])
-            b = (
-                approx
-                - F.when(v < F.element_at(edge_arr, approx + 1), 1).otherwise(0)
-                + F.when((approx < BINS - 1) & (v >= F.element_at(edge_arr, approx + 2)), 1).otherwise(0)
+        for t_id, ((c, _), st) in enumerate(active):
+            v = _value(c)
+            exprs.append(
+                F.when(member(c, st["chain"]), F.struct(F.lit(t_id).alias("t"), _bin(v, st["lo"], st["width"]).alias("b"), v.alias("v")))
             )
-            exprs.append(F.when(in_range, F.struct(F.lit(t_id).alias("t"), b.alias("b"), v.alias("v"))))
-        if not still:
-            break
         hist = (
             df.select(F.explode(F.array(*exprs)).alias("e"))
             .where(F.col("e").isNotNull())
@@ -91,38 +94,33 @@ def exact_ranks(df: DataFrame, targets: dict[str, list[int]], gather_limit: int
         by_target: dict[int, list] = {}
         for row in hist:
             by_target.setdefault(row["t"], []).append(row)
-        for t_id, t in still:
-            st = state[t]
-            rows = sorted(by_target.get(t_id, []), key=lambda r: r["b"])
-            need = t[1] - st["below"]
-            acc = 0
-            chosen = None
-            for row in rows:
+        gather = []
+        for t_id, (key, st) in enumerate(active):
+            need = key[1] - st["below"]
+            acc, chosen = 0, None
+            for row in sorted(by_target.get(t_id, []), key=lambda r: r["b"]):
                 if acc + row["n"] > need:
                     chosen = row
                     break
                 acc += row["n"]
             if chosen is None:
-                raise ValueError(f"rank {t[1]} out of range for column {t[0]!r}")
-            e = edges_of[t]
+                raise ValueError(f"rank {key[1]} not found for column {key[0]!r}")
             st["below"] += acc
+            st["chain"].append((st["lo"], st["width"], chosen["b"]))
             if chosen["vmin"] == chosen["vmax"]:
-                result[t] = chosen["vmin"]
+                result[key] = chosen["vmin"]
+                del state[key]
                 continue
-            b = chosen["b"]
-            last = b == BINS - 1
-            st["lo"], st["hi"] = e[b], e[b + 1]
-            st["closed"] = st["closed"] if last else False
-            if chosen["n"] <= gather_limit:
-                v = F.col(t[0]).cast("double")
-                upper_ok = (v <= st["hi"]) if st["closed"] else (v < st["hi"])
-                values = sorted(
-                    r[0] for r in df.select(v).where((v >= st["lo"]) & upper_ok & ~F.isnan(v)).collect()
-                )
-                result[t] = values[t[1] - st["below"]]
-                continue
-            state[t] = st
-        active = [t for _, t in still if t not in result]
+            width = (chosen["vmax"] - chosen["vmin"]) / BINS
+            if chosen["n"] <= gather_limit or width <= 0 or chosen["vmin"] + width == chosen["vmin"]:
+                gather.append(key)
+            else:
+                st["lo"], st["width"] = chosen["vmin"], width
+        for key in gather:
+            st = state.pop(key)
+            v = _value(key[0])
+            values = sorted(r[0] for r in df.select(v).where(member(key[0], st["chain"])).collect())
+            result[key] = values[key[1] - st["below"]]
     return result
 
 
@@ -131,23 +129,25 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
 
     A column with no value gets ``None``.
     """
-    counts = df.agg(*[F.count(F.when(~F.isnan(F.col(c).cast("double")), F.col(c))).alias(c) for c in cols]).first()
-    targets = {}
-    for c in cols:
-        n = counts[c]
-        if n:
-            targets[c] = sorted({(n - 1) // 2, n // 2})
-    values = exact_ranks(df, targets) if targets else {}
+    stats = column_stats(df, cols)
+    targets = {c: sorted({(n - 1) // 2, n // 2}) for c, (n, _, _) in stats.items() if n}
+    values = exact_ranks(df, targets, stats=stats) if targets else {}
     out: dict[str, float | None] = {}
     for c in cols:
-        n = counts[c]
-        if not n:
-            out[c] = None
-        else:
-            out[c] = (values[(c, (n - 1) // 2)] + values[(c, n // 2)]) / 2.0
+        n = stats[c][0]
+        out[c] = None if not n else (values[(c, (n - 1) // 2)] + values[(c, n // 2)]) / 2.0
     return out
 
 
+def exact_quantile(df: DataFrame, col: str, q: float) -> float:
+    """The q-quantile of a column with linear interpolation between neighbouring ranks."""
+    n = column_stats(df, [col])[col][0]
+    pos = (n - 1) * q
+    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+    vals = exact_ranks(df, {col: sorted({lo, hi})})
+    return vals[(col, lo)] + (vals[(col, hi)] - vals[(col, lo)]) * (pos - lo)
+
+
 def approx_medians(df: DataFrame, cols: list[str], relative_error: float = 1e-4) -> dict[str, float | None]:
     """One-pass approximate medians (rank error at most ``relative_error * n``)."""
     accuracy = int(math.ceil(1.0 / relative_error))

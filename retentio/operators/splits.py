@@ -66,7 +66,7 @@ def ranked(df: DataFrame, seed: int, stratum: str | None = None, key_cols: list[
     )
     in_bucket = Window.partitionBy("_stratum", "_bucket").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     starts = (
-        entries.join(F.broadcast(bucket_start), ["_stratum", "_bucket"])
+        entries.join(bucket_start, ["_stratum", "_bucket"])
         .select(
             *entry_key,
             "_copies",
