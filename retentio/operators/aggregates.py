@@ -164,21 +164,30 @@ FROM (
 """
 
 
-def _enrollment_owners(enrollments: DataFrame) -> DataFrame:
-    """(enrollment_id, student_id, multiplicity) for rows with both keys present."""
-    return (
-        enrollments.where(F.col("enrollment_id").isNotNull() & F.col("student_id").isNotNull())
-        .groupBy("enrollment_id", "student_id")
-        .agg(F.count(F.lit(1)).alias("multiplicity"))
-    )
+def _enrollment_owners(enrollments: DataFrame, match_null_keys: bool = False) -> DataFrame:
+    """(enrollment_id, student_id, multiplicity) for rows with a student (and an enrollment id,
+    unless null keys are to match each other)."""
+    keep = F.col("student_id").isNotNull()
+    if not match_null_keys:
+        keep = keep & F.col("enrollment_id").isNotNull()
+    return enrollments.where(keep).groupBy("enrollment_id", "student_id").agg(F.count(F.lit(1)).alias("multiplicity"))
+
 
+def _join_owned(owners: DataFrame, per_enrollment: DataFrame, match_null_keys: bool) -> DataFrame:
+    if not match_null_keys:
+        return owners.join(per_enrollment, "enrollment_id", "inner")
+    right = per_enrollment.withColumnRenamed("enrollment_id", "_eid")
+    return owners.join(right, owners["enrollment_id"].eqNullSafe(right["_eid"]), "inner").drop("_eid")
 
-def pooled_grade_stats(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
+
+def pooled_grade_stats(enrollments: DataFrame, grades: DataFrame, match_null_keys: bool = False) -> DataFrame:
     """Per student, the mean over all matched grade rows and the count of rows with a grade id.
 
     Equivalent to aggregating the grade rows of :func:`fact_student_join`, but the
     grade rows are first reduced per enrollment id and then weighted by how many
     enrollment rows carry that id, so the join never fans out fact rows.
+    ``match_null_keys`` pairs facts without an enrollment id with enrollment rows
+    without one, as a dataframe merge that treats null as a value would.
     """
     per_enrollment = (
         grades.select(
@@ -186,7 +195,7 @@ def pooled_grade_stats(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
             parse_decimal("grade").alias("grade"),
             F.col("grade_id"),
         )
-        .where(F.col("enrollment_id").isNotNull())
+        .where(F.col("enrollment_id").isNotNull() | F.lit(match_null_keys))
         .groupBy("enrollment_id")
         .agg(
             F.sum("grade").alias("grade_sum"),
@@ -196,8 +205,7 @@ def pooled_grade_stats(enrollments: DataFrame, grades: DataFrame) -> DataFrame:
     )
     m = F.col("multiplicity")
     return (
-        _enrollment_owners(enrollments)
-        .join(per_enrollment, "enrollment_id", "inner")
+        _join_owned(_enrollment_owners(enrollments, match_null_keys), per_enrollment, match_null_keys)
         .groupBy("student_id")
         .agg(
             (F.sum(F.col("grade_sum") * m) / F.sum(F.col("grade_n") * m)).alias("grade_mean"),
@@ -220,21 +228,20 @@ GROUP BY student_id
 """
 
 
-def pooled_attendance_rate(enrollments: DataFrame, attendance: DataFrame) -> DataFrame:
+def pooled_attendance_rate(enrollments: DataFrame, attendance: DataFrame, match_null_keys: bool = False) -> DataFrame:
     """Per student, the share of matched attendance rows whose status is exactly ``Presente``."""
     per_enrollment = (
         attendance.select(
             cast_id("enrollment_id").alias("enrollment_id"),
             present_strict("attendance_status").alias("present"),
         )
-        .where(F.col("enrollment_id").isNotNull())
+        .where(F.col("enrollment_id").isNotNull() | F.lit(match_null_keys))
         .groupBy("enrollment_id")
         .agg(F.sum("present").alias("present_n"), F.count(F.lit(1)).alias("rows_n"))
     )
     m = F.col("multiplicity")
     return (
-        _enrollment_owners(enrollments)
-        .join(per_enrollment, "enrollment_id", "inner")
+        _join_owned(_enrollment_owners(enrollments, match_null_keys), per_enrollment, match_null_keys)
         .groupBy("student_id")
         .agg((F.sum(F.col("present_n") * m) / F.sum(F.col("rows_n") * m)).alias("attendance_rate"))
     )

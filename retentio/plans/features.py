@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retentio.functions.cleaning import normalize_upper
 from retentio.operators.aggregates import (
@@ -64,15 +65,16 @@ WHERE s.student_id IS NOT NULL
 """
 
 
-def student_features_pooled(tables: RawTables) -> DataFrame:
+def student_features_pooled(tables: RawTables, match_null_keys: bool = False) -> DataFrame:
     """One row per student record, null ids and repeats included, with pooled measures.
 
     A measure is null when the student has no rows of its kind; the label is 1
-    when the stored status is exactly ``Retirado``.
+    when the stored status is exactly ``Retirado``. ``match_null_keys`` lets
+    facts and enrollments without an enrollment id match each other.
     """
     courses = course_count(tables.enrollments)
-    grades = pooled_grade_stats(tables.enrollments, tables.grades)
-    attendance = pooled_attendance_rate(tables.enrollments, tables.attendance)
+    grades = pooled_grade_stats(tables.enrollments, tables.grades, match_null_keys)
+    attendance = pooled_attendance_rate(tables.enrollments, tables.attendance, match_null_keys)
     return (
         tables.students.join(courses, "student_id", "left")
         .join(grades, "student_id", "left")
@@ -92,11 +94,18 @@ LEFT JOIN ({POOLED_ATTENDANCE_RATE_SQL}) a ON s.student_id = a.student_id
 """
 
 
+def columns_of_type(df: DataFrame, kind: str, exclude=()) -> list[str]:
+    """Names of the numeric (``kind="numeric"``) or text (``kind="text"``) columns, in table order."""
+    wanted = T.NumericType if kind == "numeric" else T.StringType
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, wanted) and f.name not in exclude]
+
+
 def numeric_input(features: DataFrame) -> DataFrame:
     """student_id, the numeric measures as doubles with null as 0 (unscaled), and target."""
+    numeric = columns_of_type(features, "numeric", exclude=("student_id", "target"))
     return features.select(
         "student_id",
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC_FEATURES],
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
         "target",
     )
 

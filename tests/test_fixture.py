@@ -58,3 +58,9 @@ def test_pooled_counts_a_fact_once_per_matching_enrollment_row(spark):
     # Student 1: enrollment 10 now matches twice, so its three grade rows count twice.
     assert got[1][1] == 2 * 3 + 1
     assert abs(got[1][0] - (2 * (4 + 4 + 7) + 2.0) / 7) < 1e-12
+
+
+def test_pooled_with_null_keys_matching(spark):
+    got = rows(student_features_pooled(fixture(spark), match_null_keys=True))
+    assert (3, 2, 6.0, 1.0, 1, 0) in got
+    assert (1, 1, 4.25, 0.2, 4, 0) in got and (2, 1, None, 0.0, 1, 0) in got
