@@ -24,12 +24,14 @@ DEFAULT_SEED = 42
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True when a stored step is complete: a table with its success marker, or a saved ML stage."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(jpath) and path.endswith("encoder") and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/metadata"))
-    )
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for marker in ("/_SUCCESS", "/metadata/_SUCCESS"):
+        p = jvm.org.apache.hadoop.fs.Path(path + marker)
+        if p.getFileSystem(conf).exists(p):
+            return True
+    return False
 
 
 class Prepared:

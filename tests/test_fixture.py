@@ -6,6 +6,7 @@ from retentio.sources.tables import ENROLLMENTS_SCHEMA, GRADES_SCHEMA, ATTENDANC
 
 
 def fixture(spark) -> RawTables:
+    """Made-up rows for the test, covering every null, repeat and spelling rule."""
     students = spark.createDataFrame(
         [(i, None, None, None, st, None, None, None)
          for i, st in [(1, "Regular"), (2, "  desertor "), (3, None), (4, "Retirado"), (None, "Desertor")]],

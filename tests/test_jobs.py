@@ -85,3 +85,21 @@ def test_model_roundtrip_predictions_agree(spark, small):
     rows = jobs.model_roundtrip(spark, small).collect()
     assert rows and all(r["prediction_before"] == r["prediction_after"] for r in rows)
     assert Counter(r["model"] for r in rows).most_common()[-1][1] == Counter(r["model"] for r in rows).most_common()[0][1]
+
+
+def test_end_to_end_resumes_from_stored_steps(spark, small):
+    import time
+
+    from retentio.plans.prepared import prepare, prepared_for
+
+    p = prepared_for(spark, small)
+    jobs.classifier_leaderboard(spark, small)
+    jobs.cluster_leaderboard(spark, small)
+    jobs.policy_leaderboard(spark, small)
+    start = time.time()
+    again = prepare(spark, small, p.root)
+    rows = jobs.retention_end_to_end(spark, small).collect()
+    assert time.time() - start < 60
+    assert again.split().count() == p.split().count()
+    tables = Counter(r["metric_table"] for r in rows)
+    assert tables == {"classifier_metrics": 24, "cluster_metrics": 10, "policy_metrics": 8}
