@@ -13,19 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retentio.functions.cleaning import normalize_upper
+from retentio.functions.cleaning import cast_id, normalize_upper, parse_decimal
 from retentio.operators.aggregates import (
     COURSE_COUNT_SQL,
     POOLED_ATTENDANCE_RATE_SQL,
     POOLED_GRADE_STATS_SQL,
     STUDENT_ROLLUP_SQL,
-    course_count,
     enrollment_measures,
-    pooled_attendance_rate,
-    pooled_grade_stats,
     student_rollup,
 )
-from retentio.operators.labels import dropout_target, withdrawn_target
+from retentio.operators.labels import dropout_target, present_strict, withdrawn_target
 from retentio.operators.sqltext import trim_sql
 from retentio.sources.tables import RawTables
 
@@ -71,15 +68,73 @@ def student_features_pooled(tables: RawTables, match_null_keys: bool = False) ->
     A measure is null when the student has no rows of its kind; the label is 1
     when the stored status is exactly ``Retirado``. ``match_null_keys`` lets
     facts and enrollments without an enrollment id match each other.
+
+    One plan: enrollment rows are grouped once per (enrollment, student) with
+    their multiplicity and course-code count; grade and attendance rows are
+    reduced per enrollment and joined to each other; a single per-student
+    aggregate weights the per-enrollment sums by multiplicity. Fact rows are
+    never fanned out, and hot enrollments are absorbed by partial aggregation.
     """
-    courses = course_count(tables.enrollments)
-    grades = pooled_grade_stats(tables.enrollments, tables.grades, match_null_keys)
-    attendance = pooled_attendance_rate(tables.enrollments, tables.attendance, match_null_keys)
-    return (
-        tables.students.join(courses, "student_id", "left")
-        .join(grades, "student_id", "left")
-        .join(attendance, "student_id", "left")
-        .select(*STUDENT_COLUMNS, *MEASURE_COLUMNS, withdrawn_target("status").alias("target"))
+    keep = F.lit(True) if match_null_keys else F.col("enrollment_id").isNotNull()
+    owners = (
+        tables.enrollments.where(F.col("student_id").isNotNull())
+        .groupBy("enrollment_id", "student_id")
+        .agg(F.count(F.lit(1)).alias("m"), F.count("course_code").alias("codes"))
+    )
+    g = parse_decimal("grade")
+    grades = (
+        tables.grades.select(cast_id("enrollment_id").alias("enrollment_id"), g.alias("g"), "grade_id")
+        .where(keep)
+        .groupBy("enrollment_id")
+        .agg(
+            F.sum("g").alias("g_sum"),
+            F.count("g").alias("g_n"),
+            F.count("grade_id").alias("g_ids"),
+            F.count(F.lit(1)).alias("g_rows"),
+        )
+    )
+    attendance = (
+        tables.attendance.select(
+            cast_id("enrollment_id").alias("enrollment_id"), present_strict("attendance_status").alias("p")
+        )
+        .where(keep)
+        .groupBy("enrollment_id")
+        .agg(F.sum("p").alias("a_present"), F.count(F.lit(1)).alias("a_rows"))
+    )
+    if match_null_keys:
+        facts = grades.join(attendance, grades["enrollment_id"].eqNullSafe(attendance["enrollment_id"]), "full")
+        facts = facts.select(
+            F.coalesce(grades["enrollment_id"], attendance["enrollment_id"]).alias("_eid"),
+            F.coalesce(grades["enrollment_id"].isNull() & attendance["enrollment_id"].isNull(), F.lit(False)).alias("_null"),
+            "g_sum", "g_n", "g_ids", "g_rows", "a_present", "a_rows",
+        )
+        cond = owners["enrollment_id"].eqNullSafe(facts["_eid"])
+    else:
+        facts = grades.join(attendance, "enrollment_id", "full").withColumnRenamed("enrollment_id", "_eid")
+        cond = owners["enrollment_id"] == facts["_eid"]
+    m = F.col("m")
+    per_student = (
+        owners.join(facts, cond, "left")
+        .groupBy("student_id")
+        .agg(
+            F.sum("codes").alias("course_count"),
+            F.sum(F.col("g_sum") * m).alias("_g_sum"),
+            F.sum(F.col("g_n") * m).alias("_g_n"),
+            F.sum(F.col("g_ids") * m).alias("_g_ids"),
+            F.sum(F.col("g_rows") * m).alias("_g_rows"),
+            F.sum(F.col("a_present") * m).alias("_a_present"),
+            F.sum(F.col("a_rows") * m).alias("_a_rows"),
+        )
+        .select(
+            "student_id",
+            F.col("course_count").cast("long").alias("course_count"),
+            F.when(F.col("_g_n") > 0, F.col("_g_sum") / F.col("_g_n")).alias("grade_mean"),
+            F.when(F.col("_a_rows") > 0, F.col("_a_present") / F.col("_a_rows")).alias("attendance_rate"),
+            F.when(F.col("_g_rows") > 0, F.col("_g_ids")).cast("long").alias("evaluation_count"),
+        )
+    )
+    return tables.students.join(per_student, "student_id", "left").select(
+        *STUDENT_COLUMNS, *MEASURE_COLUMNS, withdrawn_target("status").alias("target")
     )
 
 
