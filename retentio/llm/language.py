@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retentio.llm import textarrays as ta
-from retentio.session import checkpoint_root
+from retentio.llm.stored import stored
 
 #: Labelled documents to learn from, per language; a seeded hash of the text picks them.
 TRAINING_DOCUMENTS = 4000
@@ -126,12 +126,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
     About ``most`` documents of each language are read, chosen by a hash of their text. The most
     frequent words and n-grams of these are kept, so the model's size is bounded.
     """
-    checkpoint_root(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
     shares = rows.groupBy("lang").count().withColumn("share", F.lit(most) / F.col("count")).drop("count")
     draw = F.pmod(F.xxhash64("text", F.lit("language")), F.lit(1 << 30)) / (1 << 30)
     picked = rows.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
-    counts = picked.mapInArrow(_count, "lang string, size int, hash long, n long").groupBy("size", "hash", "lang").agg(F.sum("n").alias("n")).checkpoint()
+    counts = picked.mapInArrow(_count, "lang string, size int, hash long, n long").groupBy("size", "hash", "lang")
+    counts = stored(counts.agg(F.sum("n").alias("n")))
     top = []
     for size in range(LONGEST_GRAM + 1):
         part = counts.where(F.col("size") == size)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retentio.session import checkpoint_root
+from retentio.llm.stored import stored
 
 #: Rows of a query block and of a candidate block.
 QUERY_BLOCK, CANDIDATE_BLOCK = 16_384, 8_192
@@ -105,13 +105,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     repeated under one id counts once (the smallest vector); vectors of different lengths are
     never compared.
     """
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
     values = F.col(vector).cast("array<double>")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), values.alias("vector")).where(F.col("id").isNotNull() & usable)
-    packed = rows.groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(_pack, _PACKED).checkpoint()
+    packed = stored(rows.groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(_pack, _PACKED))
     queries = packed.where(is_query)
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
     blocks = -(-packed.count() // CANDIDATE_BLOCK) or 1
