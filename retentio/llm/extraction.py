@@ -88,7 +88,8 @@ class _Blocks(HTMLParser):
             return
         _, _, hint, hidden = self.open[-1]
         names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAME.findall(value.lower())}
-        in_article = tag == "header" and hint > 0
+        names = names if tag not in ("html", "body") else set()  # these describe the whole page
+        in_article = tag == "header" and self.depths.get("article", 0) > 0
         if names & BOILERPLATE_NAMES or (tag in BOILERPLATE and not in_article):
             hint = -1
         elif tag in CONTENT or (names & CONTENT_NAMES and hint >= 0):
