@@ -14,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -225,7 +226,7 @@ def find_leaks(
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = batch.column("text").to_pylist()
+        changed, out = np.zeros(batch.num_rows, bool), []
         hits = batch.column("hits")
         for texts in ta.slices(batch.column("text")):
             starts, ends, before = texts.words()
@@ -237,8 +238,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         kept.append(texts.data[at : starts[before[i] + r["first"]]].tobytes())
                         at = int(ends[before[i] + r["last"]])
                     kept.append(texts.data[at : texts.offsets[i + 1]].tobytes())
-                    out[texts.row + i] = b"".join(kept).decode()
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(out, pa.string())], names=["doc", "text"])
+                    changed[texts.row + i] = True
+                    out.append(b"".join(kept).decode())
+        text = pc.replace_with_mask(batch.column("text"), pa.array(changed), pa.array(out, pa.string()))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), text], names=["doc", "text"])
 
 
 def remove_leaks(
