@@ -71,5 +71,7 @@ def cast_id(c: Column | str) -> Column:
     Truncates toward zero; null or any other text gives null, never an error.
     """
     t = trim_unicode(c)
-    as_decimal = t.try_cast("decimal(38,10)")
-    return F.when(t.rlike(DECIMAL_PATTERN), as_decimal.try_cast("long"))
+    # The fraction is cut off as text: a decimal type would round a long one up.
+    whole = F.concat(F.regexp_extract(t, r"^([+-]?\d*)", 1), F.lit(".0"))
+    scaled = t.try_cast("decimal(38,18)").try_cast("long")
+    return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.rlike("[eE]"), scaled).otherwise(whole.try_cast("decimal(38,1)").try_cast("long")))

@@ -28,9 +28,15 @@ MAX_STRATA = 10_000
 
 
 def _row_hashes(df: DataFrame, seed: int, key_cols: list[str]) -> list[Column]:
-    """Two 64-bit hashes of the key columns and two of the whole row."""
-    key_json = F.to_json(F.struct(*[F.col(c) for c in key_cols]))
-    row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    """Two 64-bit hashes of the key columns and two of the whole row.
+
+    Fractions count to the sixth decimal only: the last bits of an average depend on the
+    order of summing. The offset keeps short decimals away from the steps' edges.
+    """
+    fractions = {c for c, kind in df.dtypes if kind in ("double", "float")}
+    steady = lambda c: F.floor(F.col(c) * 1e6 + 0.37791).alias(c) if c in fractions else F.col(c)
+    key_json = F.to_json(F.struct(*map(steady, key_cols)))
+    row_json = F.to_json(F.struct(*map(steady, df.columns)))
     return [
         F.xxhash64(F.lit(seed), F.lit(1), key_json).alias("_k1"),
         F.xxhash64(F.lit(seed), F.lit(2), key_json).alias("_k2"),

@@ -169,3 +169,32 @@ NUMERIC_MODEL_INPUT_SQL = f"""
 SELECT student_id, {", ".join(f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}" for c in NUMERIC_FEATURES)}, target
 FROM ({STUDENT_FEATURES_SQL})
 """
+
+
+#: Base rates per programme, campus and entry year over the feature table.
+DROPOUT_RATES_SQL = f"""
+WITH features AS ({STUDENT_FEATURES_SQL})
+SELECT CASE GROUPING(program, campus, entry_year)
+         WHEN 7 THEN 'all' WHEN 3 THEN 'program' WHEN 5 THEN 'campus' WHEN 6 THEN 'entry_year' ELSE 'program_campus_year' END AS grouping,
+       program, campus, entry_year, COUNT(*) AS students, CAST(SUM(target) AS BIGINT) AS dropouts, SUM(target) / COUNT(*) AS dropout_share
+FROM features
+GROUP BY GROUPING SETS ((), (program), (campus), (entry_year), (program, campus, entry_year))
+"""
+
+
+def dropout_rates(features: DataFrame) -> DataFrame:
+    """Students, dropouts and dropout share: in all, per programme, campus and entry year, and per combination.
+
+    ``grouping`` says what a row covers; columns that it doesn't use are null.
+    """
+    program, campus, year = (F.col(c) for c in ("program", "campus", "entry_year"))
+    sets = [[], [program], [campus], [year], [program, campus, year]]
+    names = {7: "all", 3: "program", 5: "campus", 6: "entry_year", 0: "program_campus_year"}
+    table = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    students, dropouts = F.count("*"), F.sum("target").cast("long")
+    grouped = features.groupingSets(sets, program, campus, year).agg(
+        F.grouping_id().cast("int").alias("id"), students.alias("students"), dropouts.alias("dropouts")
+    )
+    return grouped.select(
+        table[F.col("id")].alias("grouping"), "program", "campus", "entry_year", "students", "dropouts", (F.col("dropouts") / F.col("students")).alias("dropout_share")
+    )

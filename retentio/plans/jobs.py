@@ -96,6 +96,11 @@ def student_features(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
+def dropout_rates_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropout share by programme, campus and entry year, to read model scores against."""
+    return FT.dropout_rates(FT.student_features(_tables(spark, tables_dir)))
+
+
 def student_features_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.student_features_pooled(_tables(spark, tables_dir))
 

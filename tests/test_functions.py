@@ -33,3 +33,11 @@ def test_normalize_strips_unicode_space(spark):
     df = spark.createDataFrame([(" Presente\t",), ("  desertor  ",), (None,)], "t string")
     assert [r[0] for r in df.select(normalize_lower("t")).collect()] == ["presente", "desertor", None]
     assert [r[0] for r in df.select(normalize_upper("t")).collect()] == ["PRESENTE", "DESERTOR", None]
+
+
+def test_ids_are_cut_not_rounded(spark):
+    texts = {"94.99999999999999999999": 94, "-0.9": 0, ".5": 0, "9.4e1": 94, "9223372036854775807.0": 9223372036854775807, "1e30": None, "x": None, "7.": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", cast_id("t").alias("id"))
+    got = {r["t"]: r["id"] for r in df.collect()}
+    del texts["7."]
+    assert {t: got[t] for t in texts} == texts

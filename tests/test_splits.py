@@ -2,8 +2,11 @@
 
 import math
 from collections import Counter
+from copy import copy
 
 from retentio.operators.splits import holdout_split, largest_remainder_quotas, stratified_folds
+from retentio.plans.features import student_features
+from retentio.sources.tables import RawTables
 
 
 def rows(n_pos=37, n_neg=311, copies=60):
@@ -61,3 +64,11 @@ def test_largest_remainder_ties_to_lower_class():
     assert largest_remainder_quotas({0: 1, 1: 1}, 1) == {0: 1, 1: 0}
     # 14 * 63 / 70 = 12.6 and 14 * 7 / 70 = 1.4: floors 12 and 1, the spare row goes to class 0.
     assert largest_remainder_quotas({0: 63, 1: 7}, 14) == {0: 13, 1: 1}
+
+
+def test_split_survives_other_partitions_of_the_raw_grades(spark, sf0001):
+    raw = RawTables.read(spark, sf0001)
+    other = copy(raw)
+    other.grades = raw.grades.repartition(23, "grade_id")
+    splits = [Counter(holdout_split(student_features(t)).select("student_id", "target", "split").collect()) for t in (raw, other)]
+    assert splits[0] == splits[1]

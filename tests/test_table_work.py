@@ -40,6 +40,7 @@ CASES = [
     ),
     ("student_features", FT.student_features, FT.STUDENT_FEATURES_SQL),
     ("student_features_pooled", FT.student_features_pooled, FT.STUDENT_FEATURES_POOLED_SQL),
+    ("dropout_rates", lambda t: FT.dropout_rates(FT.student_features(t)), FT.DROPOUT_RATES_SQL),
     ("numeric_model_input", lambda t: FT.numeric_input(FT.student_features(t)), FT.NUMERIC_MODEL_INPUT_SQL),
     ("raw_quality_profile", PR.raw_quality_profile, PR.RAW_QUALITY_PROFILE_SQL),
 ]
