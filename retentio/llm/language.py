@@ -64,16 +64,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LanguageModel:
     """Log frequencies of known words and n-grams in each language."""
 
-    def __init__(self, counts: pd.DataFrame):
-        self.languages = sorted(counts["lang"].unique())
+    def __init__(self, counts: pa.Table):
+        self.languages = sorted(pc.unique(counts["lang"]).to_pylist())
+        codes = pc.index_in(counts["lang"], pa.array(self.languages, pa.string())).to_numpy()
+        sizes, numbers = counts["size"].to_numpy(), counts["n"].to_numpy()
+        hashes = counts["hash"].to_numpy().view(np.uint64)
         self.tables = {}
         for size in range(LONGEST_GRAM + 1):
-            part = counts[counts["size"] == size]
-            wide = part.pivot(index="hash", columns="lang", values="n").reindex(columns=self.languages).fillna(0.0)
-            hashes = wide.index.to_numpy(np.int64).view(np.uint64)
-            order = np.argsort(hashes)
-            smooth = wide.to_numpy(np.float64)[order] + 0.5
-            self.tables[size] = hashes[order], np.log(smooth / smooth.sum(axis=0)).astype(np.float32) if len(part) else smooth
+            own = sizes == size
+            keys, rows = np.unique(hashes[own], return_inverse=True)
+            smooth = np.full((len(keys), len(self.languages)), 0.5)
+            smooth[rows, codes[own]] += numbers[own]
+            self.tables[size] = keys, np.log(smooth / smooth.sum(axis=0)).astype(np.float32) if len(keys) else smooth
 
     def _known(self, size: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys, scores = self.tables[size]
@@ -139,7 +141,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
     frame = top[0]
     for part in top[1:]:
         frame = frame.unionByName(part)
-    return LanguageModel(frame.toPandas())
+    return LanguageModel(frame.toArrow())
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
