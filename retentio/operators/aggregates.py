@@ -59,9 +59,12 @@ def enrollment_measures(enrollments: DataFrame, grades: DataFrame, attendance: D
     """Every enrollment row with its grade and attendance summaries attached.
 
     Both summaries have one row per key, so left joins neither add nor lose rows.
+    Enrollments without an id match nothing; they bypass the joins, where they
+    would all meet in one task.
     """
-    return (
-        enrollments.select("enrollment_id", "student_id", "course_code")
+    rows = enrollments.select("enrollment_id", "student_id", "course_code")
+    matched = (
+        rows.where(F.col("enrollment_id").isNotNull())
         .join(grade_stats(grades), "enrollment_id", "left")
         .join(attendance_stats(attendance), "enrollment_id", "left")
         .select(
@@ -74,6 +77,7 @@ def enrollment_measures(enrollments: DataFrame, grades: DataFrame, attendance: D
             "class_count",
         )
     )
+    return matched.unionByName(rows.where(F.col("enrollment_id").isNull()), allowMissingColumns=True)
 
 
 ENROLLMENT_MEASURES_SQL = f"""

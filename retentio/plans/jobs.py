@@ -314,7 +314,10 @@ def raw_quality_profile(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(out)
 
 
-def retention_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw tables to the three stored metric tables, resuming from stored steps; long-form metrics."""
-    p = prepared_for(spark, tables_dir)
-    return E2E.metrics_long(E2E.run(spark, tables_dir, p.root))
+def retention_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw tables to the three stored metric tables; long-form metrics.
+
+    Steps found in ``out_dir`` are not repeated, so a run that was stopped goes on when started
+    again with the same folder. Without one, the steps stored by this application are used.
+    """
+    return E2E.metrics_long(E2E.run(spark, tables_dir, out_dir or prepared_for(spark, tables_dir).root))

@@ -8,7 +8,7 @@ reads the encoded rows from Parquet instead of recomputing them.
 
 from __future__ import annotations
 
-import os
+import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,35 @@ from retentio.session import work_dir
 from retentio.sources.tables import RawTables
 
 DEFAULT_SEED = 42
+ROWS_PER_FILE = 250_000
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """True when a stored step is complete: a table with its success marker, or a saved ML stage."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for marker in ("/_SUCCESS", "/metadata/_SUCCESS"):
-        p = jvm.org.apache.hadoop.fs.Path(path + marker)
-        if p.getFileSystem(conf).exists(p):
-            return True
-    return False
+    """True when a stored step is complete: its success marker is written last."""
+    fs, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def save_stage(spark: SparkSession, stage, path: str) -> None:
+    """Save an ML stage and then its success marker, so that a save cut short doesn't count as complete."""
+    stage.write().overwrite().save(path)
+    fs, marker = _file_system(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
+def table_versions(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names, sizes and times of the raw tables' files, which change when a table is rewritten."""
+    found = []
+    for name in ("students", "enrollments", "grades", "attendance"):
+        fs, path = _file_system(spark, f"{tables_dir}/{name}.parquet")
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(found))
 
 
 class Prepared:
@@ -91,11 +109,13 @@ def prepare(
             p.split_path
         )
     if not _exists(spark, p.encoder_path):
-        FeatureEncoder(numericCols=NUMERIC_FEATURES, categoricalCols=CATEGORICAL_FEATURES).fit(
-            p.part("train")
-        ).write().overwrite().save(p.encoder_path)
+        encoder = FeatureEncoder(numericCols=NUMERIC_FEATURES, categoricalCols=CATEGORICAL_FEATURES)
+        save_stage(spark, encoder.fit(p.part("train")), p.encoder_path)
     if not _exists(spark, p.encoded_path):
-        p.encoder().transform(p.split()).select("student_id", "split", "target", "features").write.mode(
+        rows = p.encoder().transform(p.split()).select("student_id", "split", "target", "features")
+        # Tree learners draw rows by position, so the stored order must not depend on earlier steps.
+        parts = max(8, math.ceil(p.split().count() / ROWS_PER_FILE))
+        rows.repartition(parts, "student_id").sortWithinPartitions("student_id", "target", "features").write.mode(
             "overwrite"
         ).parquet(p.encoded_path)
     return p
@@ -105,8 +125,8 @@ _PREPARED: dict[tuple, Prepared] = {}
 
 
 def prepared_for(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> Prepared:
-    """The prepared inputs for a table folder, built once per application and reused."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir, seed)
+    """The prepared inputs for a table folder, built once per application and reused until a table changes."""
+    key = (spark.sparkContext.applicationId, table_versions(spark, tables_dir), seed)
     if key not in _PREPARED:
         _PREPARED[key] = prepare(spark, tables_dir, seed=seed)
     return _PREPARED[key]
