@@ -12,6 +12,7 @@ import re
 from collections import deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,12 @@ BOILERPLATE_NAMES = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article articlebody content entry main post prose story text".split())
+#: Words after which a name tells what else is on the page, as in ``with-sidebar``.
+BESIDES = frozenset("has no with without".split())
 
-#: Cost of going against a hint, and of labelling neighbours and siblings differently.
-HINT_COST, NEIGHBOUR_COST, SIBLING_COST = 8.0, 0.75, 0.75
+#: Cost of going against a hint, of calling a block content against a boilerplate name around it,
+#: and of labelling neighbours and siblings differently.
+HINT_COST, NAME_COST, NEIGHBOUR_COST, SIBLING_COST = 8.0, 1.0, 0.75, 0.75
 
 _NAME = re.compile(r"[a-z]+")
 
@@ -48,6 +52,7 @@ class Block:
 
     parent: int
     hint: int
+    named: int  # the outermost element with a boilerplate name, or 0
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -61,16 +66,39 @@ class Block:
         if self.hint:
             return self.hint * HINT_COST
         share = self.linked / max(len(text), 1)
-        return min(len(text) / 80, 3.0) - 0.75 - 5.0 * share + (0.5 if self.heading else 0.0)
+        return min(len(text) / 80, 3.0) - 0.75 - 5.0 * share + (0.5 if self.heading else 0.0) - (NAME_COST if self.named else 0.0)
+
+
+def _named(attrs: list[tuple[str, str | None]], in_article: bool) -> int:
+    """What the class, id and role of an element call it: 1 for content, -1 for boilerplate, else 0.
+
+    One name with more words for content than for boilerplate makes it content, so ``post
+    comments-open`` is content, but ``comment-text`` and ``main-menu`` aren't.
+    """
+    called = 0
+    for name in " ".join(value.lower() for key, value in attrs if key in ("class", "id", "role") and value).split():
+        words = list(takewhile(lambda word: word not in BESIDES, _NAME.findall(name)))
+        content = sum(word in CONTENT_NAMES for word in words)
+        boilerplate = sum(word in BOILERPLATE_NAMES and not (in_article and word == "header") for word in words)
+        if content > boilerplate:
+            return 1
+        if boilerplate:
+            called = -1
+    return called
 
 
 class _Blocks(HTMLParser):
-    """Splits a page into blocks, each with the nearest hint among the elements around it."""
+    """Splits a page into blocks, each with the nearest hint among the elements around it.
+
+    Tags are firm hints. A boilerplate name only makes content dearer, and an article or main
+    element stays content in spite of it, unless it lies in another article or in an element with
+    such a name, as comments do.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]  # tag, number, hint, hidden
+        self.open: list[tuple[str, int, int, bool, bool]] = [("", 0, 0, 0, False)]  # tag, number, hint, named, hidden
         self.depths: dict[str, int] = {}
         self.count = self.links = 0
         self.fresh = True
@@ -86,16 +114,19 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
         if tag in VOID:
             return
-        _, _, hint, hidden = self.open[-1]
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAME.findall(value.lower())}
-        names = names if tag not in ("html", "body") else set()  # these describe the whole page
-        in_article = tag == "header" and self.depths.get("article", 0) > 0
-        if names & BOILERPLATE_NAMES or (tag in BOILERPLATE and not in_article):
-            hint = -1
-        elif tag in CONTENT or (names & CONTENT_NAMES and hint >= 0):
-            hint = 1
+        _, _, hint, named, hidden = self.open[-1]
+        in_article = self.depths.get("article", 0) > 0
+        called = _named(attrs, in_article) if tag not in ("html", "body") else 0  # these describe the whole page
+        if tag in BOILERPLATE and not (tag == "header" and in_article):
+            hint, named = -1, 0
+        elif tag in CONTENT and not (called < 0 and (in_article or named or hint < 0)):
+            hint, named = 1, 0
+        elif called < 0 <= hint:
+            hint, named = 0, named or self.count + 1
+        elif called > 0 <= hint:
+            hint, named = int(not named), 0  # within a boilerplate name, the text decides
         self.count += 1
-        self.open.append((tag, self.count, hint, hidden or tag in HIDDEN))
+        self.open.append((tag, self.count, hint, named, hidden or tag in HIDDEN))
         self.depths[tag] = self.depths.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,12 +146,12 @@ class _Blocks(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
-        tag, number, hint, hidden = self.open[-1]
+        tag, number, hint, named, hidden = self.open[-1]
         if hidden:
             return
         if self.fresh:
             parent = self.open[-2][1] if len(self.open) > 1 else 0
-            self.blocks.append(Block(parent, hint, len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()))
+            self.blocks.append(Block(parent, hint, named, len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()))
             self.fresh = False
         self.blocks[-1].parts.append(data)
         if self.links:
@@ -197,10 +228,12 @@ def main_text(html: str | None) -> str:
     page.feed(html if last < 0 or ">" in html[last:] else html[:last])
     page.close()
     blocks = [(block, text) for block in page.blocks if (text := block.text)]
-    edges = [(i, i + 1, NEIGHBOUR_COST) for i in range(len(blocks) - 1)]
+    # What a boilerplate name sets apart isn't drawn to the text around it.
+    alike = lambda a, b: blocks[a][0].named == blocks[b][0].named
+    edges = [(i, i + 1, NEIGHBOUR_COST) for i in range(len(blocks) - 1) if alike(i, i + 1)]
     latest: dict[int, int] = {}
     for i, (block, _) in enumerate(blocks):
-        if block.parent in latest:
+        if block.parent in latest and alike(latest[block.parent], i):
             edges.append((latest[block.parent], i, SIBLING_COST))
         latest[block.parent] = i
     kept = minimum_cut([block.lean(text) for block, text in blocks], edges)

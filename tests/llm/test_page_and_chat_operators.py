@@ -103,6 +103,21 @@ def test_main_text_leaves_the_rest_out(spark):
     assert found[5].n_chars == 20_000 * 3 - 2
 
 
+def test_one_boilerplate_word_does_not_lose_the_article():
+    body = "<h1>Head</h1><p>One.</p><p>Two.</p>"
+    for start, end in (
+        ('<article class="post has-comments">', "</article>"), ('<main class="no-sidebar">', "</main>"), ('<div class="content with-sidebar">', "</div>"),
+        ('<article class="sponsored">', "</article>"), ('<main id="search">', "</main>"), ('<div class="post comments-open">', "</div>"),
+        ('<article><header class="entry-header">', "</header></article>"),
+    ):
+        assert extraction.main_text(f"<nav>Home</nav>{start}{body}{end}<footer>us</footer>") == "Head\n\nOne.\n\nTwo.", start
+    long = ("long text " * 30).strip()
+    assert extraction.main_text(f'<div class="widget"><p>{long}</p><p>Short.</p><p>{long}</p></div>') == f"{long}\n\nShort.\n\n{long}"
+    assert extraction.main_text(f'<article>{body}<div class="ad">Buy this now</div>{body}</article>') == "\n\n".join(["Head", "One.", "Two."] * 2)
+    comments = '<section id="comments"><article class="comment"><div class="comment-text">I disagree</div></article></section>'
+    assert extraction.main_text(f'<article>{body}<div class="post-share">Share this</div>{comments}</article>') == "Head\n\nOne.\n\nTwo."
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(8)
     for _ in range(60):
