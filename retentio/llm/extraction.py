@@ -27,6 +27,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas audio video select textarea button".split())
+#: Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements, and words in the class, id or role of elements, that hint at boilerplate or content.
 BOILERPLATE = frozenset("nav header footer aside form dialog menu".split())
 CONTENT = frozenset("article main".split())
@@ -104,6 +106,8 @@ class _Blocks(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.handle_endtag("head")
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -146,6 +150,8 @@ class _Blocks(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         tag, number, hint, named, hidden = self.open[-1]
         if hidden:
             return

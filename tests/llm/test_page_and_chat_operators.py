@@ -118,6 +118,17 @@ def test_one_boilerplate_word_does_not_lose_the_article():
     assert extraction.main_text(f'<article>{body}<div class="post-share">Share this</div>{comments}</article>') == "Head\n\nOne.\n\nTwo."
 
 
+def test_head_may_lack_its_end_tag():
+    for page in (
+        "<html><head><title>T</title><body><article><p>Text</p></article></body></html>",
+        "<head><title>T</title><noscript><link href=a><body><article><p>Text</p></article>",
+        "<head><meta charset=utf-8><article><p>Text</p></article>",
+        "<head><title>T</title><b></b><article>Text</article>",
+    ):
+        assert extraction.main_text(page) == "Text", page
+    assert extraction.main_text(f"<head><title>T</title>{'bare text ' * 30}") == ("bare text " * 30).strip()
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(8)
     for _ in range(60):
