@@ -46,6 +46,7 @@ BESIDES = frozenset("has no with without".split())
 HINT_COST, NAME_COST, NEIGHBOUR_COST, SIBLING_COST = 8.0, 1.0, 0.75, 0.75
 
 _NAME = re.compile(r"[a-z]+")
+_TAG = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass
@@ -228,10 +229,10 @@ def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list
 def main_text(html: str | None) -> str:
     """The content blocks of a page, two line breaks apart."""
     page = _Blocks()
-    # A tag that the end of the page cuts off isn't text.
+    # A tag that the end of the page cuts off isn't text, but other signs "<" are.
     html = html or ""
-    last = html.rfind("<")
-    page.feed(html if last < 0 or ">" in html[last:] else html[:last])
+    cut = _TAG.search(html, html.rfind(">") + 1)
+    page.feed(html[: cut.start()] if cut else html)
     page.close()
     blocks = [(block, text) for block in page.blocks if (text := block.text)]
     # What a boilerplate name sets apart isn't drawn to the text around it.

@@ -129,6 +129,12 @@ def test_head_may_lack_its_end_tag():
     assert extraction.main_text(f"<head><title>T</title>{'bare text ' * 30}") == ("bare text " * 30).strip()
 
 
+def test_a_sign_without_a_tag_is_text():
+    for end in ("x < 5 and then the rest", "I <3 you", "ends with <"):
+        assert extraction.main_text(f"<article><p>{end}") == end
+        assert extraction.main_text(f"<article><p>{end}<a href='x < y") == end
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(8)
     for _ in range(60):
