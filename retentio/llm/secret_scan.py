@@ -7,7 +7,7 @@ that their characters suggest. All work is done by SQL functions.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,19 @@ LEAST_VALUE = 6
 #: Long tokens that are tested for randomness.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Encodings by the characters that a token has only, and must have, with their alphabets.
+#: Encodings by the characters that a token has only, and must have, with their alphabets. Longer
+#: lower-case hex strings have a kind of their own, and long words without digits are left out.
 ENCODINGS = (
     (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", _DIGITS + "ABCDEF"),
     (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", _UPPER + "234567"),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", _UPPER + _LOWER + _DIGITS + "+/"),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$", _UPPER + _LOWER + _DIGITS + "-_"),
+    (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{20,23}$", _DIGITS + "abcdef"),
+    (r"^(?=.*[0-9])(?=.*[g-z])[a-z0-9]+$", _LOWER + _DIGITS),
+    (r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", _UPPER + _LOWER + _DIGITS),
+    (r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/]+$", _UPPER + _LOWER + _DIGITS + "+/"),
+    (r"^(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9_-]+$", _UPPER + _LOWER + _DIGITS + "-_"),
 )
+#: Letters that make up most of a word, but few of a random token's symbols.
+COMMON = "aeilnorst"
 #: Share of truly random tokens among those that are set aside as not random.
 FALSE_REJECTIONS = 0.05
 #: Steps of -log10(p) in which p-values are counted; beyond the last they count as one.
@@ -58,34 +63,45 @@ def _locate(text: str, pattern: str, name: str, df: DataFrame) -> DataFrame:
     return found.withColumn(name, F.coalesce(spans, empty)).drop("_matches", "_ends")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _upper_tail(z: Column) -> Column:
     """Share of the normal distribution above ``z``, by a logistic approximation."""
-    return 1 / (1 + F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z))
+    return _once(z, lambda z: 1 / (1 + F.exp(F.lit(1.5976) * z + F.lit(0.07056) * z * z * z)))
 
 
-def _p_value(token: Column, alphabet: str) -> Column:
-    """How likely random symbols of the alphabet pass the weakest of three tests as badly as the token."""
-    size, n = len(alphabet), F.length(token).cast("double")
+def _p_value(token: Column, alphabet: Column) -> Column:
+    """How likely random symbols of the alphabet pass the weakest of four tests as badly as the token."""
+    size, n = F.length(alphabet).cast("double"), F.length(token).cast("double")
     symbols = F.split(token, "")
     squares = F.aggregate(symbols, F.lit(0), lambda total, c: total + F.length(token) - F.length(F.replace(token, c, F.lit(""))))
     freedom = size - 1
     chi = (squares * size / n - n) / freedom
-    uniform = _upper_tail((F.pow(chi, 1 / 3) - (1 - 2 / (9 * freedom))) / math.sqrt(2 / (9 * freedom)))
+    uniform = _upper_tail((F.pow(chi, F.lit(1 / 3)) - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom)))
     # Runs of symbols in the lower and in the upper half of the alphabet.
-    halves = F.translate(token, alphabet, "0" * (size // 2) + "1" * (size - size // 2))
-    runs = F.length(F.regexp_replace(halves, r"(.)\1+", "$1"))
-    low = F.length(F.replace(halves, F.lit("1"), F.lit(""))).cast("double")
-    pairs = 2 * low * (n - low)
-    spread = F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(1e-9)))
-    steady = 2 * _upper_tail(F.abs(runs - pairs / n - 1) / spread)
+    half = F.floor(size / 2).cast("int")
+    marks = F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), F.length(alphabet) - half))
+
+    def steadiness(halves: Column) -> Column:
+        runs = F.length(F.regexp_replace(halves, r"(.)\1+", "$1"))
+        low = F.length(F.replace(halves, F.lit("1"), F.lit(""))).cast("double")
+        spread = lambda pairs: F.sqrt(F.greatest(pairs * (pairs - n) / (n * n * (n - 1)), F.lit(1e-9)))
+        return _once(2 * low * (n - low), lambda pairs: F.abs(runs - pairs / n - 1) / spread(pairs))
+
+    steady = 2 * _upper_tail(_once(F.call_function("translate", token, alphabet, marks), steadiness))
     # Correlation of each symbol's place in the alphabet with the next one's.
-    middle = (size + 1) / 2
-    places = F.transform(symbols, lambda c: F.instr(F.lit(alphabet), c) - F.lit(middle))
-    shifted = F.slice(places, F.lit(2), F.size(places))
+    places = F.transform(symbols, lambda c: F.call_function("instr", alphabet, c) - (size + 1) / 2)
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + F.coalesce(x, F.lit(0.0)))
-    serial = total(F.zip_with(places, shifted, lambda a, b: a * b)) / F.greatest(total(F.transform(places, lambda a: a * a)), F.lit(1e-9))
-    unlinked = 2 * _upper_tail(F.abs(serial) * F.sqrt(n))
-    return F.least(3 * F.least(uniform, steady, unlinked), F.lit(1.0))
+    linked = lambda p: total(F.zip_with(p, F.slice(p, F.lit(2), F.size(p)), lambda a, b: a * b)) / F.greatest(total(F.transform(p, lambda a: a * a)), F.lit(1e-9))
+    unlinked = 2 * _upper_tail(F.abs(_once(places, linked)) * F.sqrt(n))
+    # Share of letters that are common in words.
+    common = F.when(F.contains(alphabet, F.lit("a")), F.lit(COMMON)).otherwise(F.lit(COMMON.upper()))
+    share = lambda text: 1 - F.length(F.call_function("translate", text, common, F.lit(""))) / F.length(text)
+    plain = _upper_tail(2 * F.sqrt(n) * (F.asin(F.sqrt(share(token))) - F.asin(F.sqrt(share(alphabet)))))
+    return F.least(4 * F.least(uniform, steady, unlinked, plain), F.lit(1.0))
 
 
 def _tokens(df: DataFrame, text: str) -> DataFrame:
@@ -93,10 +109,9 @@ def _tokens(df: DataFrame, text: str) -> DataFrame:
     located = _locate(text, TOKEN, "_tokens", df)
 
     def test(t: Column) -> Column:
-        p = F.lit(None).cast("double")
-        for form, alphabet in reversed(ENCODINGS):
-            p = F.when(t["match"].rlike(form), _p_value(t["match"], alphabet)).otherwise(p)
-        step = F.least(F.floor(-F.log10(F.greatest(p, F.lit(1e-300))) * STEPS_PER_DECADE), F.lit(LAST_STEP))
+        alphabet = F.coalesce(*(F.when(t["match"].rlike(form), F.lit(symbols)) for form, symbols in ENCODINGS))
+        p = _once(alphabet, lambda a: F.when(a.isNotNull(), _p_value(t["match"], a)))
+        step = _once(p, lambda p: F.when(p.isNotNull(), F.least(F.floor(-F.log10(F.greatest(p, F.lit(1e-300))) * STEPS_PER_DECADE), F.lit(LAST_STEP))))
         return F.struct(t["start"], t["end"], t["match"], F.floor(F.log2(F.length(t["match"]))).cast("int").alias("lengths"), step.cast("int").alias("step"))
 
     tested = F.filter(F.transform("_tokens", test), lambda t: t["step"].isNotNull())
