@@ -75,3 +75,9 @@ def cast_id(c: Column | str) -> Column:
     whole = F.concat(F.regexp_extract(t, r"^([+-]?\d*)", 1), F.lit(".0"))
     scaled = t.try_cast("decimal(38,18)").try_cast("long")
     return F.when(t.rlike(DECIMAL_PATTERN), F.when(t.rlike("[eE]"), scaled).otherwise(whole.try_cast("decimal(38,1)").try_cast("long")))
+
+
+def parse_day(c: Column | str) -> Column:
+    """Text to date; null unless it is a real calendar day written ``dd/MM/yyyy`` or ``yyyy-MM-dd``."""
+    iso = F.regexp_replace(trim_unicode(c), r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1")
+    return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), iso.try_cast("date"))

@@ -32,3 +32,11 @@ def cast_id_sql(expr: str) -> str:
 
 def lenient_present_sql(expr: str) -> str:
     return f"(CASE WHEN lower({trim_sql(expr)}) IN ('presente', 'justificado') THEN 1 ELSE 0 END)"
+
+
+def parse_day_sql(expr: str) -> str:
+    t = trim_sql(expr)
+    return (
+        f"(CASE WHEN regexp_matches({t}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN TRY_CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) "
+        f"WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({t} AS DATE) END)"
+    )

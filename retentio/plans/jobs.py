@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retentio.operators import aggregates as A
 from retentio.operators import labels as L
+from retentio.operators import monthly as MO
 from retentio.operators import profile as PR
 from retentio.operators import splits as S
 from retentio.operators.quantiles import approx_medians
+from retentio.plans import early_warning as EW
 from retentio.plans import end_to_end as E2E
 from retentio.plans import features as FT
 from retentio.plans import models as M
@@ -88,6 +90,12 @@ def pooled_attendance_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pooled_attendance_rate(t.enrollments, t.attendance)
 
 
+def monthly_student_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free monthly grades and attendance of each student."""
+    t = _tables(spark, tables_dir)
+    return MO.monthly_student_series(t.enrollments, t.grades, t.attendance)
+
+
 def student_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table, store it as Parquet and return the stored table."""
     out = out_dir or work_dir(spark, "student_features")
@@ -222,6 +230,16 @@ def classifier_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.classifier_leaderboard(prepared_for(spark, tables_dir))
 
 
+def recall_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropouts found and false alarms of each classifier at every alert threshold."""
+    return M.recall_curves(prepared_for(spark, tables_dir))
+
+
+def early_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes of dropout predictions from the first 1, 3, 6 and 12 months of each student's records."""
+    return EW.early_warning(_tables(spark, tables_dir), prepared_for(spark, tables_dir))
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of each saved-and-reloaded classifier beside those of the original."""
     return M.model_roundtrip(spark, prepared_for(spark, tables_dir), work_dir(spark, "model_roundtrip"))
