@@ -4,8 +4,9 @@ Spark's exact ``percentile``/``median`` aggregates keep every value of a group i
 one buffer, which for a whole-table median means one task holding the column.
 Here each pass is an ordinary aggregation: a 1,024-bin histogram per column and
 wanted rank over the current candidate values. The bin holding the rank
-becomes the candidate set of the next pass, until it holds a single value or
-few enough values to gather (at most ``gather_limit``).
+becomes the candidate set of the next pass, until it holds a single value or few
+different ones: at most ``gather_limit`` rows, or a range so narrow that it has room for no
+more than about a thousand doubles. These are counted per value, and only the counts are read.
 
 A bin is ``floor((v - lo) / w)`` clamped to the bin range. That function never
 decreases as ``v`` grows, so every value in a lower bin is at most every value
@@ -18,6 +19,7 @@ Each pass narrows the value range about a thousandfold.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,7 +69,7 @@ def exact_ranks(
             if lo == hi:
                 result[(c, r)] = lo
             else:
-                state[(c, r)] = {"chain": [], "lo": lo, "width": (hi - lo) / BINS, "below": 0}
+                state[(c, r)] = {"chain": [], "lo": lo, "width": hi / BINS - lo / BINS, "below": 0}
 
     def member(c: str, chain) -> Column:
         v = _value(c)
@@ -111,7 +113,7 @@ def exact_ranks(
                 result[key] = chosen["vmin"]
                 del state[key]
                 continue
-            width = (chosen["vmax"] - chosen["vmin"]) / BINS
+            width = chosen["vmax"] / BINS - chosen["vmin"] / BINS
             if chosen["n"] <= gather_limit or width <= 0 or chosen["vmin"] + width == chosen["vmin"]:
                 gather.append(key)
             else:
@@ -119,8 +121,9 @@ def exact_ranks(
         for key in gather:
             st = state.pop(key)
             v = _value(key[0])
-            values = sorted(r[0] for r in df.select(v).where(member(key[0], st["chain"])).collect())
-            result[key] = values[key[1] - st["below"]]
+            counts = df.select(v.alias("v")).where(member(key[0], st["chain"])).groupBy("v").count().orderBy("v").collect()
+            ends = accumulate(r["count"] for r in counts)
+            result[key] = next(r["v"] for r, end in zip(counts, ends, strict=True) if end > key[1] - st["below"])
     return result
 
 

@@ -1,9 +1,10 @@
 """Feature encoding: exact medians, population scaling, sorted vocabularies, unseen categories."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from retentio.operators.encoding import FeatureEncoder, FeatureEncoderModel
-from retentio.operators.quantiles import approx_medians, exact_medians
+from retentio.operators.quantiles import approx_medians, exact_medians, exact_ranks
 
 
 def test_known_answer(spark):
@@ -27,6 +28,16 @@ def test_exact_median_matches_numpy_on_heavy_ties(spark):
         assert exact_medians(df, ["x"])["x"] == float(np.median(vals[:n]))
 
 
+def test_exact_ranks_of_values_that_differ_in_the_last_bit(spark):
+    near = [0.7, np.nextafter(0.7, 1), np.nextafter(np.nextafter(0.7, 1), 1)]
+    column = F.element_at(F.array(*map(F.lit, map(float, near))), (F.col("id") % 3 + 1).cast("int"))
+    df = spark.range(20_000).select(column.alias("x")).union(spark.createDataFrame([(-1.7e308,), (1.7e308,)], "x double"))
+    ranks = [0, 1, 6667, 6668, 13_334, 13_335, 20_000, 20_001]
+    expected = np.sort([near[i % 3] for i in range(20_000)] + [-1.7e308, 1.7e308])
+    found = exact_ranks(df, {"x": ranks}, gather_limit=50)
+    assert [found["x", r] for r in ranks] == [expected[r] for r in ranks]
+
+
 def test_approx_median_rank_error(spark):
     vals = np.arange(10001, dtype=float)
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
