@@ -7,6 +7,7 @@ that their characters suggest. All work is done by SQL functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +78,8 @@ def _p_value(token: Column, alphabet: Column) -> Column:
     """How likely random symbols of the alphabet pass the weakest of four tests as badly as the token."""
     size, n = F.length(alphabet).cast("double"), F.length(token).cast("double")
     symbols = F.split(token, "")
-    squares = F.aggregate(symbols, F.lit(0), lambda total, c: total + F.length(token) - F.length(F.replace(token, c, F.lit(""))))
+    times = lambda c: (F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double")
+    squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, c: total + times(c) * times(c))
     freedom = size - 1
     chi = (squares * size / n - n) / freedom
     uniform = _upper_tail((F.pow(chi, F.lit(1 / 3)) - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom)))
@@ -118,6 +120,11 @@ def _tokens(df: DataFrame, text: str) -> DataFrame:
     return located.withColumn("tokens", tested).drop("_tokens")
 
 
+def _step(p: float) -> int:
+    """The first step whose tokens are all as unlikely as ``p``."""
+    return math.ceil(-math.log10(p) * STEPS_PER_DECADE)
+
+
 def rejection_steps(docs: DataFrame, text: str = "text") -> dict[int, int]:
     """For each length class (powers of two), the step of -log10(p) from which tokens aren't random.
 
@@ -129,7 +136,9 @@ def rejection_steps(docs: DataFrame, text: str = "text") -> dict[int, int]:
     limits = {}
     for lengths in {row["lengths"] for row in counted}:
         own = sorted(((row["step"], row["count"]) for row in counted if row["lengths"] == lengths), reverse=True)
-        total, beyond, limit = sum(n for _, n in own), 0, LAST_STEP + 1
+        total, beyond = sum(n for _, n in own), 0
+        # Where the class has no token to set aside, one more would have to be this unlikely.
+        limit = min(_step(FALSE_REJECTIONS / (total + 1)), LAST_STEP + 1)
         for step, n in own:
             beyond += n
             if 10 ** (-step / STEPS_PER_DECADE) * total <= FALSE_REJECTIONS * beyond:
@@ -139,8 +148,10 @@ def rejection_steps(docs: DataFrame, text: str = "text") -> dict[int, int]:
 
 
 def _random_tokens(limits: dict[int, int]) -> Column:
-    table = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if limits else F.create_map(F.lit(-1), F.lit(0))
-    return F.filter("tokens", lambda t: t["step"] < F.coalesce(F.try_element_at(table, t["lengths"]), F.lit(LAST_STEP + 1)))
+    """Tokens below the limit of their length class, or of the nearest class that has one."""
+    nearest = lambda lengths: min(limits, key=lambda known: (abs(known - lengths), known))
+    table = F.create_map(*(F.lit(x) for c in range(32) for x in (c, limits[nearest(c)] if limits else _step(FALSE_REJECTIONS))))
+    return F.filter("tokens", lambda t: t["step"] < F.element_at(table, t["lengths"]))
 
 
 def find_secrets(docs: DataFrame, limits: dict[int, int] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
