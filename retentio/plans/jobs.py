@@ -290,6 +290,11 @@ def cluster_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return U.cluster_leaderboard(prepared_for(spark, tables_dir))
 
 
+def cluster_dropout_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, dropout share and mean measures of every cluster and anomaly group."""
+    return U.cluster_dropout_profile(prepared_for(spark, tables_dir))
+
+
 def exploratory_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pooled exploratory table encoded on all rows, clustered three ways, anomalies counted."""
     return U.exploratory_clustering(FT.student_features_pooled(_tables(spark, tables_dir)))
@@ -339,3 +344,8 @@ def retention_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | No
     again with the same folder. Without one, the steps stored by this application are used.
     """
     return E2E.metrics_long(E2E.run(spark, tables_dir, out_dir or prepared_for(spark, tables_dir).root))
+
+
+def model_comparison(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The three stored metric tables as one ranking of comparable models."""
+    return E2E.model_comparison(E2E.run(spark, tables_dir, out_dir or prepared_for(spark, tables_dir).root))

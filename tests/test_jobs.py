@@ -103,3 +103,25 @@ def test_end_to_end_resumes_from_stored_steps(spark, small):
     assert again.split().count() == p.split().count()
     tables = Counter(r["metric_table"] for r in rows)
     assert tables == {"classifier_metrics": 24, "cluster_metrics": 10, "policy_metrics": 8}
+
+
+def test_model_comparison_ranks_stored_values(spark, small):
+    stored = {(r["metric_table"], r["model"], r["metric"]): r["value"] for r in jobs.retention_end_to_end(spark, small).collect()}
+    rows = jobs.model_comparison(spark, small).collect()
+    assert len(rows) == 21
+    source = {"accuracy": "classifier_metrics", "recall": "classifier_metrics", "silhouette": "cluster_metrics", "reward": "policy_metrics"}
+    for r in rows:
+        kind = r["panel"].split("_")[1]
+        assert r["value"] == stored[source[kind], r["model"], "total_reward" if kind == "reward" else kind]
+        assert r["rank"] == 1 + sum(o["panel"] == r["panel"] and o["value"] > r["value"] for o in rows)
+
+
+def test_cluster_profile_adds_up(spark, small):
+    features = jobs.prepared_for(spark, small).features()
+    students, dropouts = features.agg(F.count("*"), F.sum("target")).first()
+    rows = jobs.cluster_dropout_profile(spark, small).collect()
+    for model in ("kmeans", "dbscan", "agglomerative_ward", "gaussian_mixture", "isolation_forest"):
+        own = [r for r in rows if r["model"] == model]
+        assert sum(r["students"] for r in own) == students and sum(r["dropouts"] for r in own) == dropouts
+        assert all(r["dropout_share"] == r["dropouts"] / r["students"] for r in own)
+        assert len({r["label"] for r in own}) == len(own)
