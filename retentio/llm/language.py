@@ -157,7 +157,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         names, scores = shared.value.predict(pa.array(values, pa.string(), from_pandas=True))
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    out = docs.withColumn("lang_pred", predict(F.col(text)))
+    # Marked so that a filter on the result doesn't run the model a second time, beside the first.
+    out = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text)))
     return out.withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})
 
 
