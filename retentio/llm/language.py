@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,8 @@ VOCABULARY = 100_000
 LONGEST_GRAM = 5
 #: Words whose evidence the score reflects, so that it doesn't grow with a text's length.
 SCORED_WORDS = 10.0
+#: Texts whose language is predicted at once.
+PREDICTED_ROWS = 500
 UNKNOWN = "und"
 
 
@@ -152,10 +153,12 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(values: pd.Series) -> pd.DataFrame:
-        names, scores = shared.value.predict(pa.array(values, pa.string(), from_pandas=True))
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(values: pa.Array) -> pa.Array:
+        # A few texts at a time, so that a batch of long ones isn't copied whole.
+        found = [shared.value.predict(values.slice(first, PREDICTED_ROWS)) for first in range(0, len(values), PREDICTED_ROWS)]
+        names, scores = [name for part, _ in found for name in part], np.concatenate([part for _, part in found] or [np.zeros(0)])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     # Marked so that a filter on the result doesn't run the model a second time, beside the first.
     out = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text)))
