@@ -6,7 +6,7 @@ from retentio.functions.cleaning import cast_id, normalize_lower, normalize_uppe
 
 GRADE_CASES = [
     ("4.5", 4.5), (" 5.0 ", 5.0), ("\t6.1 ", 6.1), ("5.0e0", 5.0), ("-14.5", -14.5), ("190.0", 190.0),
-    ("+3", 3.0), (".5", 0.5), ("7.", 7.0), ("1E2", 100.0),
+    ("+3", 3.0), (".5", 0.5), ("7.", 7.0), ("1E2", 100.0), ("7.\n", 7.0), ("6.1.2", None), ("1234567890123456789012.5", 1234567890123456789012.5),
     ("$4.6", None), ("~1.9", None), ("5.4 aprox", None), ("4,5", None), ("5.0d", None), ("5f", None),
     ("nota 5.2", None), ("5.2/7", None), ("NaN", None), ("inf", None), ("-inf", None), ("1e400", None),
     ("", None), ("-", None), ("pendiente", None), (None, None),
@@ -20,7 +20,9 @@ def test_parse_decimal(spark, text, value):
 
 
 ID_CASES = [("94.0", 94), ("94", 94), (" 94.9 ", 94), ("-3.7", -3), ("9.4e1", 94), ("900831508046.0", 900831508046),
-            ("abc", None), ("", None), (None, None), ("1e30", None), ("NaN", None)]
+            ("abc", None), ("", None), (None, None), ("1e30", None), ("NaN", None),
+            ("123456789012345678.9", 123456789012345678), ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None),
+            ("94.0\n", 94), ("94\n", 94), ("94.", 94), ("94.0.0", None), ("\u0669", None)]
 
 
 @pytest.mark.parametrize("text,value", ID_CASES)
