@@ -30,6 +30,14 @@ def test_csv_round_trip_maps_tokens(spark, scratch):
     assert math.isnan(got[2]["weight"])
 
 
+def test_csv_files_are_bounded(spark, scratch):
+    df = spark.range(25).selectExpr("cast(id as string) a", "'line\nbreak' b").coalesce(1)
+    write_csv(df, f"{scratch}/g", rows_per_file=10)
+    # A file is read by one task, however many rows one task wrote.
+    assert len(glob.glob(f"{scratch}/g/part-*")) == 3
+    assert sorted(read_csv(spark, f"{scratch}/g", df.schema).collect()) == sorted(df.collect())
+
+
 def test_latin1_round_trip(spark, scratch):
     rows = [("1.0", "2.0", "2021-03-02", "Presente ", "Teórica"), ("2.0", None, "NA", "AUSENTE", "Ayudantía")]
     df = spark.createDataFrame(rows, ATTENDANCE_SCHEMA)
