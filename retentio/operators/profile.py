@@ -63,8 +63,10 @@ def _basic(table: str, df: DataFrame) -> DataFrame:
 
 
 def _orphans(table: str, refs, parent_keys: DataFrame) -> DataFrame:
-    missing = refs.where(F.col("_ref").isNotNull()).join(parent_keys, F.col("_ref") == F.col("_pk"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("bad_rows")).select(
+    # Counted first, so that the many rows of a busy reference don't meet in one task.
+    counted = refs.where(F.col("_ref").isNotNull()).groupBy("_ref").agg(F.count(F.lit(1)).alias("_n"))
+    missing = counted.join(parent_keys, F.col("_ref") == F.col("_pk"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("bad_rows")).select(
         F.lit(table).alias("table_name"), F.lit("orphan_ref").alias("check"), "bad_rows"
     )
 

@@ -53,3 +53,12 @@ def test_matches_reference_sql(spark, scale, name, build, sql):
 
     d = tables_dir(scale)
     assert_same(build(RawTables.read(spark, d)), duck(d), sql)
+
+
+def test_orphans_are_counted_before_they_meet_their_parents(spark, capsys):
+    refs = spark.createDataFrame([(1,)] * 30 + [(2,)] * 3 + [(None,)], "_ref long")
+    found = PR._orphans("grades", refs, spark.createDataFrame([(1,), (5,)], "_pk long"))
+    assert found.first()["bad_rows"] == 3
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan[plan.index("LeftAnti") :]
